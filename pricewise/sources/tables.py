@@ -106,6 +106,18 @@ def both_sides(spark: SparkSession, base_dir: str, columns: list[str] | None = N
     return both.distinct() if distinct else both
 
 
+def listings_by_key(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """One row per (sell_id, sample), hash-partitioned on that key.
+
+    Rows that share a listing id on one side are exact copies, so keeping one
+    row per key is the same as removing exact repeats.  Deduplicating on the
+    key leaves the frame partitioned by it, so a later per-listing regrouping
+    (after exploding a description into words) needs no second shuffle.
+    """
+    return both_sides(spark, base_dir, columns, distinct=False) \
+        .dropDuplicates(["sell_id", "sample"])
+
+
 def distinct_train(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Distinct labelled rows with a non-null price, pruned to ``columns``."""
     cols = list(dict.fromkeys(["sell_id"] + columns + ["price"]))

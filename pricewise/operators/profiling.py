@@ -62,15 +62,19 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01,
                            columns: list[str] | None = None) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values, one aggregate, no shuffle of values.
-
-    With ``rsd`` 0.01 the standard error is 1%, so estimates stay well inside
-    5% of the exact count; an empty column estimates exactly 0.
+    """HyperLogLog++ estimates of distinct non-null values per column.
+
+    The table is unpivoted to (column, value) pairs and one sketch is kept
+    per column group: each partition ships one small sketch per column, and
+    the aggregate stays narrow however many columns there are (one wide
+    aggregate of many high-precision sketches has a very large buffer).  With
+    ``rsd`` 0.01 the standard error is 1%, well inside 5%; a column without
+    values estimates exactly 0.
     """
     cols = columns or df.columns
-    row = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
-    out = _unpivot_one_row(row, cols, "approx_distinct")
-    return out.select("column_name", F.col("approx_distinct").cast("double"))
+    est = long_values(df, cols).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    return est.select("column_name", F.col("approx_distinct").cast("double"))
 
 
 def cardinality_class(distinct):

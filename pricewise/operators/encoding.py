@@ -24,13 +24,14 @@ def apply_standardizer(df: DataFrame, stats: DataFrame, columns: list[str],
                        prefix: str = "z_") -> DataFrame:
     """Add ``<prefix><c>`` = (x - mean) / deviation; a constant column gives 0.
 
-    Statistics enter as scalar subqueries of the one-row ``stats`` frame
-    (merged into one subquery by the optimizer), so no join is planned.
+    The one-row ``stats`` frame enters as a single struct-valued scalar
+    subquery, computed once and reused by every column, so no join is planned.
     """
     out = df
+    row = stats.select(F.struct(*stats.columns)).scalar()
     for c in columns:
-        m = stats.select(f"m_{c}").scalar()
-        s = stats.select(f"s_{c}").scalar()
+        m = row[f"m_{c}"]
+        s = row[f"s_{c}"]
         x = F.col(c).cast("double")
         z = F.when(x.isNull(), F.lit(None).cast("double")) \
             .when(s == 0, F.lit(0.0)) \

@@ -117,18 +117,17 @@ def iqr_outliers(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame
 def step_histogram(values: DataFrame, column: str, step: float | None = None) -> DataFrame:
     """Fixed-width bins from the minimum: ``(bin, lower, count)`` for non-empty bins.
 
-    ``step`` defaults to floor((max - min) / 100), at least 1.  Bounds are
-    scalar subqueries; the maximum is counted like every other value.
+    ``step`` defaults to floor((max - min) / 100), at least 1.  Bounds are one
+    struct-valued scalar subquery; the maximum is counted like every other value.
     """
     x = F.col(column).cast("double")
     vals = values.select(x.alias("v")).where(F.col("v").isNotNull())
-    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    if step is None:
-        st = bounds.select(F.greatest(F.floor((F.col("hi") - F.col("lo")) / 100),
-                                      F.lit(1)).cast("double")).scalar()
-    else:
-        st = F.lit(float(step))
+    bounds = vals.agg(F.struct(
+        F.min("v").alias("lo"),
+        F.greatest(F.floor((F.max("v") - F.min("v")) / 100), F.lit(1)).cast("double")
+        .alias("st"))).scalar()
+    lo = bounds["lo"]
+    st = bounds["st"] if step is None else F.lit(float(step))
     binned = vals.select(F.floor((F.col("v") - lo) / st).alias("bin"))
     return binned.groupBy("bin").count().select(
         F.col("bin").cast("long").alias("bin"), (lo + F.col("bin") * st).alias("lower"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewise.functions.text import normalize_text
 from pricewise.operators.text import (encode_sequences, keep_rank_band, lemmatize,
                                       remove_stopwords, vocabulary)
-from pricewise.session import run_dir
+from pricewise.session import cut_lineage, run_dir
 from pricewise.sources.tables import listings_by_key, read_table
 
 KEYS = ["sell_id", "sample"]
@@ -103,8 +103,12 @@ LEMMATIZED_DESCRIPTIONS_SQL = "WITH " + _LEMMA_CTE + "SELECT sell_id, sample, te
 
 def cleaned_descriptions(spark: SparkSession, tables_dir: str, low: int = 100,
                          high: int = 5000) -> DataFrame:
-    """The full cleaner: lemmatised descriptions without words ranked outside [low, high]."""
-    lem = lemmatized_frame(spark, tables_dir)
+    """The full cleaner: lemmatised descriptions without words ranked outside [low, high].
+
+    The lemmatised texts feed both the ranking and the filter, so they are
+    materialised once (a reliable checkpoint) instead of being computed twice.
+    """
+    lem = cut_lineage(lemmatized_frame(spark, tables_dir))
     vocab = vocabulary(lem, "text", KEYS, FIRST_ORDER, top=high)
     return keep_rank_band(lem, "text", vocab, low, high)
 

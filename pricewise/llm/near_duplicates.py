@@ -194,24 +194,35 @@ def near_duplicate_links(documents: DataFrame, words: int = 5, percent: int = 80
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with ``n_shingles``, the size of the n-gram set, and ``component_id``.
+    """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` for each document.
 
     Texts are linked if their sets of lower-cased word n-grams have a Jaccard
     similarity of at least ``percent`` / 100.  ``component_id`` is the smallest
-    ``doc_id`` that links reach.  A text that is null or has no word is linked
-    with nothing.  Texts that share an id count as linked; a row without an id
-    gets the component of equal sets, or null.  Taken column names get an
-    underscore at the end.
+    ``doc_id`` that links reach, ``n_shingles`` the size of the set, and ``row``
+    the hash of id and text.  A text that is null or has no word is linked with
+    nothing.  Texts that share an id count as linked; a row without an id gets
+    the component of equal sets, or null.
     """
-    size, component, mark = (free_name(documents, x) for x in ("n_shingles", "component_id", "print"))
-    prints = documents.withColumn(mark, ngram_fingerprint(F.col("text"), words))
-    equal = (documents.select("doc_id", ngram_fingerprint(F.col("text"), words).alias("print"))
-             .groupBy(*(F.col(f"print.{x}").alias(f"_{x}") for x in ("size", "low", "high")))
-             .agg(F.min("doc_id").alias("_node")).where("_size > 0"))
+    prints = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
+                              ngram_fingerprint(F.col("text"), words).alias("print"))
+    prints = written(prints.select("doc_id", "row", "print.size", "print.low", "print.high"), "near_duplicates")
+    equal = prints.where("size > 0").groupBy("size", "low", "high").agg(F.min("doc_id").alias("node"))
     reached = connected_components(near_duplicate_links(documents, words, percent))
-    classes = (equal.join(reached, equal["_node"] == reached["node"], "left")
-               .select("_size", "_low", "_high", F.coalesce("component", "_node").alias("_component")))
-    found = F.when(F.col(f"{mark}.size") > 0, F.col("_component")).otherwise(F.col("doc_id"))
-    return (prints.join(classes, (F.col(f"{mark}.size") == F.col("_size")) & (F.col(f"{mark}.low") == F.col("_low"))
-                        & (F.col(f"{mark}.high") == F.col("_high")), "left")
-            .select(*(prints[c] for c in documents.columns), F.col(f"{mark}.size").alias(size), found.alias(component)))
+    classes = equal.join(reached, "node", "left").select(
+        "size", "low", "high", F.coalesce("component", "node").alias("component"))
+    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    return prints.join(classes, ["size", "low", "high"], "left").select(
+        "doc_id", "row", F.col("size").alias("n_shingles"), component.alias("component_id"))
+
+
+def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row, that of the smallest id, for each group of near duplicates.
+
+    Of repeated rows one stays.  Rows without an id stay unless an equal set has
+    an id or another such row has the same text.
+    """
+    mark = free_name(documents, "row")
+    groups = near_duplicate_groups(documents, words, percent)
+    kept = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("row").alias(mark))
+    return (documents.withColumn(mark, F.xxhash64("doc_id", "text")).join(kept, mark, "left_semi")
+            .dropDuplicates([mark]).select(*documents.columns))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import (credentials, language_id, line_dedup, near_duplicates, repetition, sanitisation,
-                           toxicity)
+from pricewise.llm import (credentials, decontamination, language_id, line_dedup, near_duplicates, repetition,
+                           sanitisation, token_counts, toxicity)
 from pricewise.llm.byte_bpe import ByteBpe
 from pricewise.llm.frames import fold_of, read_table
 from pricewise.llm.spans import count_kind, describe
@@ -34,6 +34,18 @@ def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                            *(f"m.{x}" for x in repetition.FIELDS[5:]))
 
 
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    return documents.select("doc_id", token_counts.token_count(spark, F.col("text"), token_counts.read_pieces()).alias("n_tokens"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, and which one."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"),
+                                           read_table(spark, tables_dir, "benchmark"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the terms near it that disclose it."""
     found = sanitisation.personal_spans(read_table(spark, tables_dir, "documents"))
@@ -44,8 +56,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 % alike."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return near_duplicates.near_duplicate_groups(documents, words=4, percent=85).drop("text")
+    documents = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, words=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MARK = "▁"  # stands for a space
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
-MAX_WORDS = 400_000  # remembered by one worker
+MAX_WORDS = 600_000  # remembered by one worker
 
 _UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -54,26 +54,28 @@ class UnigramCounter(dict):
         return count
 
     def _cut(self, word: str) -> int:
+        if not self._single.issuperset(word):
+            return self._cut_unknown(word)
         scores, counts = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
-        done = 0
-
-        def close(end: int) -> None:
-            """Settle positions up to ``end``: what no better piece reaches comes from single unknown characters."""
-            nonlocal done
-            while done < end:
-                char = word[done]
-                if char not in self._single and scores[done] + self._unknown > scores[done + 1]:
-                    scores[done + 1] = scores[done] + self._unknown
-                    counts[done + 1] = counts[done] + len(char.encode())
-                done += 1
+        for last, (length, score) in self._found.iter(word):
+            total = scores[last + 1 - length] + score
+            if total > scores[last + 1]:  # of pieces with one end the longest comes first and wins a tie
+                scores[last + 1], counts[last + 1] = total, counts[last + 1 - length] + 1
+        return counts[-1]
 
+    def _cut_unknown(self, word: str) -> int:
+        """The same with single unknown characters as further pieces, which come last."""
+        pieces = [[] for _ in word]
         for last, (length, score) in self._found.iter(word):
-            close(last)  # all pieces that end before this one are known
-            start = last + 1 - length
-            total = scores[start] + score
-            if total > scores[last + 1]:  # the longest piece comes first and wins a tie
-                scores[last + 1], counts[last + 1] = total, counts[start] + 1
-        close(len(word))
+            pieces[last].append((length, score, 1))
+        scores, counts = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
+        for last, char in enumerate(word):
+            if char not in self._single:
+                pieces[last].append((1, self._unknown, len(char.encode())))
+            for length, score, tokens in pieces[last]:
+                total = scores[last + 1 - length] + score
+                if total > scores[last + 1]:
+                    scores[last + 1], counts[last + 1] = total, counts[last + 1 - length] + tokens
         return counts[-1]
 
     def count(self, text: str) -> int:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.session import run_dir
 
 
+FILTER_BITS = 1 << 25  # 4 MB, whatever the number of keys
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -35,3 +40,26 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """crc32 of the id as text, modulo ``folds``: a fixed random fold for each document."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")), F.lit(0)) % folds
+
+
+def likely_in(column: Column, keys: DataFrame) -> Column:
+    """True for every long value that the one column of ``keys`` has, and for few others.
+
+    A filter of fixed size goes to all tasks, so rows without a partner can be
+    left out before a join shuffles them.  Far more keys than a tenth of
+    ``FILTER_BITS`` let most rows pass; the join after it decides.
+    """
+    place = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS))
+    words = (keys.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({keys.columns[0]}), {FILTER_BITS}) & 63 as int))")).alias("bits"))
+             .toArrow())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[np.asarray(words["word"], dtype=np.int64)] = np.asarray(words["bits"], dtype=np.int64)
+    sent = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def known(places: pa.Array) -> pa.Array:
+        at = np.asarray(places)
+        return pa.array((sent.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return known.asNondeterministic()(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))

@@ -4,9 +4,10 @@ Every n-gram of a text toggles one bit of a long sparse sketch.  Two sketches
 differ in at most as many bits as the n-gram sets differ in members, and the
 wanted similarity bounds that number.  A sketch is cut into more parts than the
 bound allows to differ, so similar texts agree in whole parts: equal parts
-within a band of set sizes give the candidates.  A candidate group is compared
-with short dense sketches first and then exactly, in blocks of bounded size,
-and only as many links as join its texts are returned.
+within a band of set sizes give the candidates.  These are compared by short
+dense sketches, in blocks of bounded size, and only texts that still look alike
+are read again and compared exactly.  Of each group as many links are returned
+as join its texts.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import connected_components
-from pricewise.llm.frames import free_name, written
+from pricewise.llm.frames import free_name, likely_in, written
 from pricewise.llm.text_batches import LOWER_CODES, SpanHasher, TextChunk, mix, text_chunks
 
-BLOCK_TEXTS = 500
+BLOCK_TEXTS = 1000
 _ORDER = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -99,15 +100,28 @@ def _part_keys(grams: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np
     return keys[order], rows[order]
 
 
+def _dense_sketches(grams: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """For each row one parity bit for each residue of its hashes, with two to four bits for each n-gram."""
+    counts = np.diff(offsets)
+    words = np.maximum(4, 1 << np.ceil(np.log2(np.maximum(counts, 1) / 32)).clip(0).astype(np.int64))
+    first = np.concatenate([[0], np.cumsum(words)])
+    bits = grams % np.repeat(words * 64, counts).astype(np.uint64)
+    sketch = np.zeros(first[-1], np.uint64)
+    np.bitwise_xor.at(sketch, np.repeat(first[:-1], counts) + (bits // np.uint64(64)).astype(np.int64),
+                      np.uint64(1) << (bits % np.uint64(64)))
+    # Bit b of word w is residue 64 w + b, so the halves of a sketch fold onto each other.
+    return [sketch[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
 def ngram_fingerprint(text: Column, words: int, percent: int | None = None) -> Column:
-    """``size`` of the n-gram set, a 128-bit hash of it in ``low`` and ``high``, and the sketch ``keys``.
+    """``size`` of the n-gram set, a 128-bit hash of it in ``low`` and ``high``, and parts of its sketch.
 
-    Without ``percent`` there are no keys.
+    With ``percent`` these are the ``keys`` of all parts, otherwise a dense ``sketch``.
     """
-    @F.arrow_udf("struct<size:long,low:long,high:long,keys:array<long>>")
+    @F.arrow_udf("struct<size:long,low:long,high:long,keys:array<long>,sketch:binary>")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            parts = [np.zeros((3, 0), np.int64)]
+            parts, sketches = [np.zeros((3, 0), np.int64)], []
             keys, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for chunk in text_chunks(column):
                 grams, offsets = ngram_sets(chunk, words)
@@ -118,59 +132,94 @@ def ngram_fingerprint(text: Column, words: int, percent: int | None = None) -> C
                 parts.append(np.stack([np.diff(offsets), *hashes.view(np.int64)]))
                 if percent is None:
                     counts.append(np.zeros(chunk.rows, np.int64))
+                    sketches += _dense_sketches(grams, offsets)
                 else:
+                    sketches += [None] * chunk.rows
                     found, owner = _part_keys(grams, offsets, percent)
                     keys.append(found.view(np.int64))
                     counts.append(np.bincount(owner, minlength=chunk.rows))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
                                              pa.array(np.concatenate(keys)))
-            yield pa.StructArray.from_arrays([*map(pa.array, np.concatenate(parts, axis=1)), lists],
-                                             ["size", "low", "high", "keys"])
+            yield pa.StructArray.from_arrays(
+                [*map(pa.array, np.concatenate(parts, axis=1)), lists, pa.array(sketches, pa.binary())],
+                ["size", "low", "high", "keys", "sketch"])
 
     return fingerprint.asNondeterministic()(text)  # keeps the optimizer from computing it twice
 
 
-def _block_links(words: int, percent: int):
-    """Compares the texts of one block, or those of one block with those of another."""
-    def links(key: tuple, table: pa.Table) -> pa.Table:
-        ids, side = np.asarray(table["node"]), np.asarray(table["block"]) == key[1].as_py()
+def _alike(sizes: np.ndarray, sketches: np.ndarray, percent: int, joined, is_link=None) -> np.ndarray:
+    """Group numbers of sets whose sketches leave a wanted similarity possible and that pass ``is_link``.
+
+    Sets are sorted by size.  ``joined(i, others)`` tells which pairs to look
+    at; pairs already in one group are passed over.
+    """
+    group = np.arange(len(sizes))
+    for i in range(len(sizes)):
+        others = np.arange(i + 1, np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
+        others = others[(group[others] != group[i]) & joined(i, others)]
+        distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
+        for j in others[distance <= most_differing(sizes[others] + sizes[i], percent)]:
+            if group[i] != group[j] and (is_link is None or is_link(i, j)):
+                group[group == group[j]] = group[i]
+    return group
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, the longer ones folded to the length of the shortest."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in sketches])
+
+
+def _sketch_groups(percent: int):
+    """Narrows a block, or two blocks against each other, to groups of texts with similar sketches."""
+    def groups(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("size")
+        nodes, side = np.asarray(table["node"]), np.asarray(table["block"]) == key[1].as_py()
+        apart = key[1] != key[2]
+        group = _alike(np.asarray(table["size"]), _folded(table["sketch"].to_pylist()), percent,
+                       lambda i, others: (side[others] != side[i]) | (not apart))
+        keep = np.bincount(group)[group] > 1
+        nodes, group = nodes[keep], group[keep]
+        # Groups with the same members get the same name, whichever block they come from.
+        names = np.zeros(len(table), np.uint64)
+        np.add.at(names, group, mix(nodes.astype(np.uint64) + np.uint64(1)))
+        return pa.table({"name": pa.array(names[group].view(np.int64)), "node": pa.array(nodes, pa.int64())})
+
+    return groups
+
+
+def _group_links(words: int, percent: int):
+    """Compares the n-gram sets of one group exactly."""
+    def links(table: pa.Table) -> pa.Table:
         sets = []
         for chunk in text_chunks(table["text"].combine_chunks()):
             grams, offsets = ngram_sets(chunk, words)
             sets += [np.sort(x) for x in np.split(grams, offsets[1:-1])]
+        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+        ids, sets = np.asarray(table["node"])[order], [sets[i] for i in order]
         sizes = np.array([len(x) for x in sets])
-        order = np.argsort(sizes, kind="stable")
-        ids, side, sizes, sets = ids[order], side[order], sizes[order], [sets[i] for i in order]
-        bits = 64 * max(4, int(sizes.max()) // 8)
-        sketches = np.zeros((len(sets), bits // 64), np.uint64)
-        for sketch, members in zip(sketches, sets, strict=True):
-            at = members % np.uint64(bits)
-            np.bitwise_xor.at(sketch, (at // np.uint64(64)).astype(np.int64), np.uint64(1) << (at % np.uint64(64)))
-        group = np.arange(len(sets))
-        apart = key[1] != key[2]
-        for i in range(len(sets)):
-            stop = np.searchsorted(sizes, 100 * sizes[i] // percent, "right")
-            others = np.arange(i + 1, stop)
-            others = others[(group[others] != group[i]) & ((side[others] != side[i]) | (not apart))]
-            distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
-            for j in others[distance <= most_differing(sizes[others] + sizes[i], percent)]:
-                if group[i] != group[j]:
-                    found = np.searchsorted(sets[j], sets[i])
-                    shared = int((sets[j][np.minimum(found, sizes[j] - 1)] == sets[i]).sum())
-                    if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                        group[group == group[j]] = group[i]
-        first = {}
-        pairs = [(first.setdefault(g, ids[i]), ids[i]) for i, g in enumerate(group)]
-        pairs = [(a, b) for a, b in pairs if a != b]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+        def is_link(i: int, j: int) -> bool:
+            found = np.minimum(np.searchsorted(sets[j], sets[i]), sizes[j] - 1)
+            shared = int((sets[j][found] == sets[i]).sum())
+            return 100 * shared >= percent * (sizes[i] + sizes[j] - shared)
+
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        sketches = _folded(_dense_sketches(np.concatenate(sets), offsets))
+        group = _alike(sizes, sketches, percent, lambda i, others: True, is_link)
+        first: dict[int, int] = {}
+        pairs = [(first.setdefault(g, i), i) for g, i in zip(group.tolist(), ids.tolist(), strict=True)]
+        return pa.table({"a": pa.array([a for a, b in pairs if a != b], pa.int64()),
+                         "b": pa.array([b for a, b in pairs if a != b], pa.int64())})
 
     return links
 
 
-def near_duplicate_links(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_links(documents: DataFrame, prints: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Links ``a, b`` between ids that join all different n-gram sets of the wanted similarity.
 
-    ``documents`` has an integer ``doc_id`` and ``text``.  Texts with equal sets
+    ``documents`` has an integer ``doc_id`` and ``text``, ``prints`` the
+    ``doc_id``, ``size`` and dense ``sketch`` of each.  Texts with equal sets
     stand under their smallest id.  The links form the same components as all
     similar pairs would, but are not all of those pairs.
     """
@@ -186,11 +235,16 @@ def near_duplicate_links(documents: DataFrame, words: int = 5, percent: int = 80
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     placed = (members.join(blocks, "hub")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .join(prints.where("size > 0").select(F.col("doc_id").alias("node"), "size", "sketch"), "node")
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    compared = placed.select("hub", "node", "block", F.least("block", "other").alias("one"),
+    compared = placed.select("hub", "node", "size", "sketch", "block", F.least("block", "other").alias("one"),
                              F.greatest("block", "other").alias("two"))
-    rows = compared.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    return rows.groupBy("hub", "one", "two").applyInArrow(_block_links(words, percent), "a long, b long").distinct()
+    groups = written(compared.groupBy("hub", "one", "two").applyInArrow(_sketch_groups(percent), "name long, node long")
+                     .distinct(), "near_duplicates")
+    # Most texts have no partner by now; they are left out before the join shuffles them.
+    wanted = texts.where(likely_in(F.col("doc_id"), groups.select("node")))
+    rows = groups.join(wanted.withColumnRenamed("doc_id", "node"), "node")
+    return rows.groupBy("name").applyInArrow(_group_links(words, percent), "a long, b long").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,9 +259,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     """
     prints = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
                               ngram_fingerprint(F.col("text"), words).alias("print"))
-    prints = written(prints.select("doc_id", "row", "print.size", "print.low", "print.high"), "near_duplicates")
+    prints = written(prints.select("doc_id", "row", "print.size", "print.low", "print.high", "print.sketch"),
+                     "near_duplicates")
     equal = prints.where("size > 0").groupBy("size", "low", "high").agg(F.min("doc_id").alias("node"))
-    reached = connected_components(near_duplicate_links(documents, words, percent))
+    reached = connected_components(near_duplicate_links(documents, prints, words, percent))
     classes = equal.join(reached, "node", "left").select(
         "size", "low", "high", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))

@@ -55,7 +55,7 @@ class BenchmarkIndex:
     """Benchmark passages as word numbers, and their unit vectors in the latent space."""
 
     vocabulary: Vocabulary
-    weights: np.ndarray  # inverse document frequency of each word; 0 for common ones
+    weights: np.ndarray  # inverse document frequency of each word; 0 for those that tell little
     projection: np.ndarray
     passages: list[np.ndarray]
     items: np.ndarray
@@ -171,11 +171,11 @@ def latent_basis(documents: DataFrame, passages: list[np.ndarray], weights: np.n
     return basis
 
 
-def build_index(documents: DataFrame, table: pa.Table, rank: int = 256, common_share: float = 0.02) -> BenchmarkIndex | None:
+def build_index(documents: DataFrame, table: pa.Table, rank: int = 256) -> BenchmarkIndex | None:
     """Index of a bounded block of benchmark texts; None if none has enough words.
 
-    Words in more than ``common_share`` of all documents tell nothing and have no
-    weight, unless a passage consists of such words only.
+    A word has a weight if it is in the rarer half of the words of some passage;
+    the others tell too little to search by.
     """
     passages, items = _cut_passages(table)
     if not passages:
@@ -184,10 +184,9 @@ def build_index(documents: DataFrame, table: pa.Table, rank: int = 256, common_s
     passages = [vocabulary.numbers(p) for p in passages]
     counts, total = document_frequencies(documents, vocabulary)
     weights = np.log((total + 1) / (counts + 1)) + 1e-3
-    rare = counts <= common_share * total
+    rare = np.zeros(len(weights), bool)
     for passage in passages:
-        if not rare[passage].any():
-            rare[passage[np.argsort(counts[passage])[:LEAST_WORDS]]] = True
+        rare[passage[np.argsort(counts[passage], kind="stable")[: max(LEAST_WORDS, len(passage) // 2)]]] = True
     weights = np.where(rare, weights, 0)
     basis = latent_basis(documents, passages, weights, min(rank, len(passages), len(weights)))
     projection = (weights[:, None] * basis).astype(np.float32)

@@ -11,10 +11,17 @@ from pricewise.session import run_dir
 
 
 FILTER_BITS = 1 << 25  # 4 MB, whatever the number of keys
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a few MB, so several workers fit beside an executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a tables folder."""
+    """One Parquet table of a tables folder; sets the session's batch size as in ``small_batches``."""
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

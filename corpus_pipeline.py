@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm import decontamination, line_dedup, near_duplicates, toxicity
 from pricewise.llm.byte_bpe import ByteBpe
-from pricewise.llm.frames import free_name, read_table, written
+from pricewise.llm.frames import free_name, read_table, small_batches, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,6 +26,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A document of which nothing but blank lines is left goes; one that had no text before stays.
     """
+    small_batches(spark)
     kept = line_dedup.without_common_lines(docs, min_documents=10, keep_first=True)
     result = kept[kept.columns[-1]]
     has_rest = (result["n_dropped"] == 0) | result["text"].rlike(r"[^\x20\x09-\x0D]")
@@ -36,6 +37,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles are at least 80 % alike."""
+    small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
@@ -46,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document as little-endian 32-bit integers, and whether they decode to its text."""
+    small_batches(spark)
     codec = ByteBpe(spark)
     encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("tokens"))
     decoded = encoded.withColumn("decoded", codec.decode(F.col("tokens")))

@@ -64,9 +64,10 @@ def _part_keys(grams: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np
     """Keys of the sketch parts of each row, and the row of each key.
 
     Sizes fall into bands; a row also joins the next band if a similar larger
-    text may lie there.  Parts with at most one n-gram say little: there are
-    some more parts than needed, and a row skips its weak ones if they are few
-    enough for a strong part to remain in common.
+    text may lie there.  Parts with no or one n-gram say little.  There are some
+    more parts than needed, so a row can skip all its empty parts, or all with up
+    to one n-gram, if they are no more than the spare ones: two similar texts
+    then still have a fuller part in common, which neither skips.
     """
     counts = np.diff(offsets)
     ratio = max(1.5, 100 / percent)
@@ -88,10 +89,12 @@ def _part_keys(grams: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np
         slot = first[owner] + ((members >> np.uint64(24)) % parts[owner].astype(np.uint64)).astype(np.int64)
         parity = np.zeros(first[-1], np.uint64)
         np.bitwise_xor.at(parity, slot, members)
-        weak = np.bincount(slot, minlength=first[-1]) <= 1
+        held = np.bincount(slot, minlength=first[-1])
         row = np.repeat(np.arange(len(counts)), parts)
-        skips = np.bincount(row[weak], minlength=len(counts)) <= spare
-        used = ~(weak & skips[row])
+        used = np.ones(len(row), bool)
+        for most in (0, 1):
+            weak = held <= most
+            used &= ~(weak & (np.bincount(row[weak], minlength=len(counts)) <= spare)[row])
         place = (own[row] << 32) + np.arange(first[-1]) - first[row]
         keys.append(mix(parity + mix(place.astype(np.uint64)))[used])
         rows.append(row[used])

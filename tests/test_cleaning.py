@@ -89,3 +89,11 @@ def test_listing_sample_is_seeded(spark, sf001):
     assert a == b and len({r.sell_id for r in a}) == 7
     assert C.listing_sample(spark, sf001, n=10 ** 7).count() == \
         spark.read.parquet(sf001 + "/train_listings.parquet").select("sell_id").distinct().count()
+
+
+def test_oversized_ownership_gives_null(spark):
+    from pyspark.sql import functions as F
+
+    from pricewise.functions.parsing import ownership_months
+    rows = spark.createDataFrame([("999999999 лет",), ("999999999 лет и 2 мес",), ("2 года и 5 мес",)], "t string")
+    assert [r[0] for r in rows.select(ownership_months(F.col("t"))).collect()] == [None, None, 29]

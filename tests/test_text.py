@@ -79,3 +79,18 @@ def test_global_row_number_is_dense_and_ordered(spark):
     r = global_row_number(df, [F.desc("v")], partitions=7).collect()
     assert sorted(x.rank for x in r) == list(range(1, 5001))
     assert all(x.rank == 5000 - x.v for x in r)
+
+
+def test_long_runs_of_newlines_are_squeezed(spark):
+    from pyspark.sql import functions as F
+
+    from pricewise.functions.text import normalize_text
+    row = spark.createDataFrame([("раз\n\n\n\nдва",)], "t string").select(normalize_text(F.col("t"))).first()
+    assert row[0] == "раз\nдва"
+
+
+def test_words_without_a_rank_stay(spark):
+    from pricewise.operators.text import keep_rank_band
+    docs = spark.createDataFrame([(1, 0, "часто что-то редко")], "sell_id long, sample int, text string")
+    vocab = spark.createDataFrame([("часто", 1), ("редко", 200)], "token string, rank int")
+    assert keep_rank_band(docs, "text", vocab).first()["text"] == "что-то редко"

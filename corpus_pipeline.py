@@ -49,11 +49,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document as little-endian 32-bit integers, and whether they decode to its text."""
     small_batches(spark)
-    codec = ByteBpe(spark)
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("tokens"))
-    decoded = encoded.withColumn("decoded", codec.decode(F.col("tokens")))
-    return decoded.select("doc_id", F.expr("cast(octet_length(tokens) div 4 as long)").alias("n_tokens"), "tokens",
-                          (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
+    coded = docs.select("doc_id", "text", ByteBpe(spark).round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.expr("cast(octet_length(coded.ids) div 4 as long)").alias("n_tokens"),
+                        F.col("coded.ids").alias("tokens"),
+                        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
 
 STAGES = [

@@ -142,3 +142,17 @@ class ByteBpe:
                 yield pa.array([codec.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in column], pa.binary())
 
         return decoded.asNondeterministic()(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as ``encode`` returns them and the bytes ``decoded`` from them, in one pass over the texts."""
+        ranks = self._ranks
+
+        @F.arrow_udf("struct<ids:binary,decoded:binary>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(ranks.value)
+            for column in batches:
+                ids = [codec.encode(x.as_py() or "").astype("<u4") for x in column]
+                yield pa.StructArray.from_arrays([pa.array([x.tobytes() for x in ids], pa.binary()),
+                                                  pa.array([codec.decode(x) for x in ids], pa.binary())], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)  # keeps the optimizer from computing it twice

@@ -159,7 +159,8 @@ def without_common_lines(documents: DataFrame, min_documents: int = 10, keep_fir
     new column gets an underscore at the end; it is always the last.
     """
     mark = free_name(documents, "row")
-    bitmaps = line_keep_bitmaps(documents, min_documents, keep_first).withColumnRenamed("row", mark)
+    # Written first, so that no task needs one Python worker to pack bitmaps and another to apply them.
+    bitmaps = written(line_keep_bitmaps(documents, min_documents, keep_first), "line_dedup").withColumnRenamed("row", mark)
     joined = documents.withColumn(mark, row_key(documents)).join(bitmaps.withColumnRenamed("keep", f"{mark}keep"), mark, "left")
     return joined.select(*(documents[c] for c in documents.columns),
                          keep_lines(documents["text"], F.col(f"{mark}keep")).alias(free_name(documents, "kept")))

@@ -62,11 +62,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    codec = ByteBpe(spark)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return (encoded.withColumn("decoded", codec.decode(F.col("ids")))
-            .select("doc_id", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", ByteBpe(spark).round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.expr("cast(octet_length(coded.ids) div 4 as long)").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

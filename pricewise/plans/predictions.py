@@ -15,7 +15,7 @@ from pricewise.operators.evaluation import ape, blend, error_summary
 from pricewise.plans.baseline import fill_template
 from pricewise.session import run_dir
 from pricewise.sources.csv import read_csv, write_csv
-from pricewise.sources.tables import read_table, read_train
+from pricewise.sources.tables import read_table, read_train, stored_order
 
 # The four models of the full blend; the three-network blend drops the trees.
 BLEND_MODELS = ["gbm_mae", "dense_tabular", "text_tabular", "image_text_tabular"]
@@ -87,7 +87,7 @@ def submission_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     preds = saved(spark, tables_dir, "submission")
     models = preds.agg(F.array_sort(F.collect_set("model_name"))).scalar()
     template = read_table(spark, tables_dir, "sample_submission").select("sell_id") \
-        .withColumn("_template_order", F.monotonically_increasing_id())
+        .withColumn("_template_order", stored_order())
     grid = template.select("sell_id", "_template_order", F.explode(models).alias("model_name"))
     out = grid.join(preds, ["sell_id", "model_name"], "left") \
         .withColumn("price_rounded", round_to_step(F.col("price")))

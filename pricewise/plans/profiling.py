@@ -14,16 +14,17 @@ from pricewise.operators import profiling as PR
 from pricewise.operators.stats import (boxplot_stats, pooled_t_tests, ranked_values,
                                        unseen_values, value_pairs)
 from pricewise.operators.cleaning import keep_top_k
-from pricewise.sources.tables import (CATEGORY_COLUMNS, NUMERIC_COLUMNS, read_test,
-                                      read_train, string_columns)
+from pricewise.sources.tables import (CATEGORY_COLUMNS, NUMERIC_COLUMNS, TEST_TABLE, TRAIN_TABLE,
+                                      read_table, read_test, read_train, string_columns)
 
-SIDES = (("train", read_train), ("test", read_test))
+SIDES = (("train", TRAIN_TABLE), ("test", TEST_TABLE))
 
 
 def _per_side(spark, tables_dir, fn) -> DataFrame:
+    """``fn`` of each side with the columns and types that its files have."""
     out = None
-    for side, reader in SIDES:
-        part = fn(reader(spark, tables_dir)).select(F.lit(side).alias("side"), "*")
+    for side, table in SIDES:
+        part = fn(read_table(spark, tables_dir, table)).select(F.lit(side).alias("side"), "*")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -88,7 +89,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cardinality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled-table column classed by its distinct count; all-null columns absent."""
-    d = PR.distinct_counts(read_train(spark, tables_dir)).where(F.col("distinct") > 0)
+    d = PR.distinct_counts(read_table(spark, tables_dir, TRAIN_TABLE)).where(F.col("distinct") > 0)
     return d.withColumn("class", PR.cardinality_class(F.col("distinct")))
 
 
@@ -103,7 +104,7 @@ FROM (""" + _sql_per_column(
 
 def cardinality_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many shared columns have more distinct values in test than in train."""
-    train, test = read_train(spark, tables_dir), read_test(spark, tables_dir)
+    train, test = (read_table(spark, tables_dir, table) for _, table in SIDES)
     shared = [c for c in train.columns if c in test.columns]
     a = PR.distinct_counts(train, shared).withColumnRenamed("distinct", "train_distinct")
     b = PR.distinct_counts(test, shared).withColumnRenamed("distinct", "test_distinct")
@@ -337,8 +338,8 @@ FROM n JOIN nc USING (column_name) LEFT JOIN tc USING (column_name) LEFT JOIN sc
 
 
 def schema_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column sets of the two sides compared: presence on each side and type equality."""
-    train, test = read_train(spark, tables_dir), read_test(spark, tables_dir)
+    """The stored columns of the two sides compared: presence on each side and type equality."""
+    train, test = (read_table(spark, tables_dir, table) for _, table in SIDES)
     a = {f.name: f.dataType for f in train.schema.fields}
     b = {f.name: f.dataType for f in test.schema.fields}
     rows = [(n, n in a, n in b, n in a and n in b and a[n] == b[n])

@@ -130,10 +130,6 @@ def string_columns(df: DataFrame, exclude: tuple[str, ...] = ("description",)) -
             if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("sell_id",)) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
-
-
-def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+def stored_order() -> Column:
+    """Place of a row in the files of a table just read; files count in the order of their names."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")

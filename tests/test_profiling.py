@@ -1,5 +1,6 @@
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +168,14 @@ def test_approx_quantiles_rank_bound(spark, sf001):
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_profiles_follow_the_stored_columns(spark, sf0001, scratch):
+    train, test = (pd.read_parquet(f"{sf0001}/{side}_listings.parquet") for side in ("train", "test"))
+    train.drop(columns="wheel").assign(vin="x", mileage=train["mileage"].astype(str)).to_parquet(scratch + "/train_listings.parquet")
+    test.to_parquet(scratch + "/test_listings.parquet")
+    diff = {r.column_name: tuple(r)[1:] for r in Q.schema_diff(spark, scratch).collect()}
+    assert (diff["wheel"], diff["vin"], diff["mileage"]) == ((False, True, False), (True, False, False), (True, True, False))
+    profile = {r.column_name: r.data_type for r in Q.column_profile(spark, scratch).where("side = 'train'").collect()}
+    assert "wheel" not in profile and (profile["vin"], profile["mileage"]) == ("string", "string")
+    assert "vin" in {r.column_name for r in Q.distinct_counts(spark, scratch).collect()}

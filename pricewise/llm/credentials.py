@@ -48,13 +48,19 @@ def linked_parts(parts: DataFrame, within: int) -> DataFrame:
     """``row`` and ``linked`` spans: weak ``part`` spans with a complementary one at most ``within`` characters away.
 
     ``parts`` has ``row`` and ``part``.  A text is cut into stretches of
-    ``within`` characters, and a part meets only those of the same or a
-    neighbouring stretch, so a long text costs no more than its length.
+    ``within`` characters.  Parts that stand apart are close where one ends and
+    the other starts, so each is filed under the stretches of its two ends and
+    meets only those of the same or the neighbouring stretch: neither a long
+    text nor a long part costs more than its length.
     """
-    stretch = F.floor(F.col("part.start") / within)
-    secret = parts.where("part.kind = 'random'").select("row", F.col("part").alias("secret"), stretch.alias("stretch"))
+    first, last = F.floor(F.col("part.start") / within), F.floor(F.col("part.end") / within)
+
+    def filed(*stretches: Column) -> Column:
+        return F.explode(F.array_distinct(F.array(*stretches))).alias("stretch")
+
+    secret = parts.where("part.kind = 'random'").select("row", F.col("part").alias("secret"), filed(first, last))
     other = (parts.where("part.kind != 'random'")
-             .select("row", F.col("part").alias("other"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")))
+             .select("row", F.col("part").alias("other"), filed(first - 1, first, last, last + 1)))
     near = (F.col("other.start") <= F.col("secret.end") + within) & (F.col("secret.start") <= F.col("other.end") + within)
     apart = (F.col("other.end") <= F.col("secret.start")) | (F.col("secret.end") <= F.col("other.start"))
     pairs = secret.join(other, ["row", "stretch"]).where(near & apart)

@@ -1,8 +1,9 @@
 """Search for benchmark passages in documents by latent semantic retrieval.
 
-Benchmark passages span a latent space: a randomised singular value
-decomposition of their TF-IDF matrix, whose products Spark computes by
-partition.  Every passage of every document is projected into it and compared
+Some hundred benchmark passages at a time span a latent space: a randomised
+singular value decomposition of their TF-IDF matrix, whose products Spark
+computes by partition.  A space has a dimension for each of its passages, so
+even a short one keeps its full length in it.  Every passage of every document is projected into it and compared
 with all benchmark passages by cosine.  Candidates then need a long common
 subsequence of words, which survives small rewordings, and most of the
 benchmark passage's telling words, where its answer lies.
@@ -16,14 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.frames import free_name
 from pricewise.llm.text_batches import LOWER_CODES, NOT_ALPHANUMERIC, SpanHasher, TextChunk, text_chunks
 
 PASSAGE_WORDS = 48
-BLOCK_ITEMS = 5000  # benchmark rows searched for at once; bounds what each task gets
+SPACE_PASSAGES = 256  # passages that share a latent space
+BLOCK_CHARS = 1 << 18  # of benchmark texts searched for at once; bounds what each task gets
 LEAST_WORDS = 5
 _FILTER = 1 << 20
 
@@ -143,76 +145,94 @@ def document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple[
     return counts[:-1], int(counts[-1])
 
 
-def latent_basis(documents: DataFrame, passages: list[np.ndarray], weights: np.ndarray, rank: int,
-                 rounds: int = 3, seed: int = 5) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of ``passages``, one column each.
+def latent_bases(spark: SparkSession, spaces: list[tuple[list[np.ndarray], np.ndarray]], rounds: int = 3,
+                 seed: int = 5) -> list[np.ndarray]:
+    """Right singular vectors of the TF-IDF matrix of each space, given as passages and word weights; one column each.
 
-    Randomised subspace iteration: tasks multiply their part of the matrix and
-    its transpose with the current basis, and only those products are added up.
+    Randomised subspace iteration: tasks multiply their part of the matrices and
+    their transposes with the current bases, and only those products are added
+    up.  The bases stand below each other, so one job serves all spaces.
     """
-    spark = documents.sparkSession
-    rows = spark.createDataFrame(pa.table({"words": pa.array(passages, pa.list_(pa.int64()))})).repartition(8)
-    basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(weights), rank)))[0]
+    first = np.cumsum([0, *(len(weights) for _, weights in spaces)])
+    all_weights = np.concatenate([weights for _, weights in spaces])
+    rank = max(len(passages) for passages, _ in spaces)
+    placed = [p + start for (passages, _), start in zip(spaces, first[:-1], strict=True) for p in passages]
+    rows = spark.createDataFrame(pa.table({"words": pa.array(placed, pa.list_(pa.int64()))})).repartition(8)
+
+    def orthonormal(stacked: np.ndarray) -> np.ndarray:
+        bases = [np.linalg.qr(x)[0] for x in np.split(stacked, first[1:-1])]
+        return np.vstack([np.pad(x, ((0, 0), (0, rank - x.shape[1]))) for x in bases])  # fewer words than passages
+
+    basis = orthonormal(np.random.default_rng(seed).normal(size=(len(all_weights), rank)))
     for _ in range(rounds):
-        sent = spark.sparkContext.broadcast(basis.astype(np.float32))  # vocabulary of one block times rank
+        sent = spark.sparkContext.broadcast(basis.astype(np.float32))  # words of one block times rank
 
         def multiply(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            basis, product = sent.value, np.zeros(sent.value.shape, np.float64)
+            basis, product = sent.value, np.zeros(sent.value.shape, np.float32)
             for batch in batches:
                 for words in batch.column(0):
                     words = np.asarray(words.values)
-                    image = weights[words] @ basis[words]
-                    np.add.at(product, words, weights[words][:, None] * image)
-            yield pa.record_batch([pa.array([product.astype(np.float32).tobytes()], pa.binary())], ["product"])
+                    image = all_weights[words] @ basis[words]
+                    np.add.at(product, words, all_weights[words][:, None] * image)
+            yield pa.record_batch([pa.array([product.tobytes()], pa.binary())], ["product"])
 
-        parts = rows.mapInArrow(multiply, "product binary").toArrow()["product"]
-        total = sum(np.frombuffer(p.as_py(), np.float32).reshape(basis.shape).astype(np.float64) for p in parts)
-        basis = np.linalg.qr(total)[0]
-    return basis
+        total = np.zeros(basis.shape)
+        for part in rows.mapInArrow(multiply, "product binary").toArrow()["product"]:
+            total += np.frombuffer(part.as_buffer(), np.float32).reshape(basis.shape)
+        basis = orthonormal(total)
+    return np.split(basis, first[1:-1])
 
 
-def build_index(documents: DataFrame, table: pa.Table, rank: int = 256) -> BenchmarkIndex | None:
-    """Index of a bounded block of benchmark texts; None if none has enough words.
+def build_indexes(documents: DataFrame, table: pa.Table) -> list[BenchmarkIndex]:
+    """Indexes that together hold a bounded block of benchmark texts; none if no text has enough words.
 
-    A word has a weight if it is in the rarer half of the words of some passage;
-    the others tell too little to search by.
+    A word has a weight if it is in the rarer half of the words of some passage
+    of its index; the others tell too little to search by.
     """
     passages, items = _cut_passages(table)
     if not passages:
-        return None
-    vocabulary = Vocabulary(np.concatenate(passages))
-    passages = [vocabulary.numbers(p) for p in passages]
-    counts, total = document_frequencies(documents, vocabulary)
-    weights = np.log((total + 1) / (counts + 1)) + 1e-3
-    rare = np.zeros(len(weights), bool)
-    for passage in passages:
-        rare[passage[np.argsort(counts[passage], kind="stable")[: max(LEAST_WORDS, len(passage) // 2)]]] = True
-    weights = np.where(rare, weights, 0)
-    basis = latent_basis(documents, passages, weights, min(rank, len(passages), len(weights)))
-    projection = (weights[:, None] * basis).astype(np.float32)
-    vectors = np.stack([projection[p].sum(axis=0) for p in passages])
-    return BenchmarkIndex(vocabulary, weights, projection, passages, np.array(items), vectors)
+        return []
+    known = Vocabulary(np.concatenate(passages))
+    counts, total = document_frequencies(documents, known)
+    vocabularies, spaces = [], []
+    places = np.array_split(np.arange(len(passages)), -(-len(passages) // SPACE_PASSAGES))
+    for place in places:
+        vocabulary = Vocabulary(np.concatenate([passages[k] for k in place]))
+        own = [vocabulary.numbers(passages[k]) for k in place]
+        seen = counts[known.numbers(vocabulary.hashes)]
+        rare = np.zeros(len(seen), bool)
+        for passage in own:
+            rare[passage[np.argsort(seen[passage], kind="stable")[: max(LEAST_WORDS, len(passage) // 2)]]] = True
+        vocabularies.append(vocabulary)
+        spaces.append((own, np.where(rare, np.log((total + 1) / (seen + 1)) + 1e-3, 0)))
+    indexes = []
+    for place, vocabulary, (own, weights), basis in zip(
+            places, vocabularies, spaces, latent_bases(documents.sparkSession, spaces), strict=True):
+        projection = (weights[:, None] * basis).astype(np.float32)
+        vectors = np.stack([projection[p].sum(axis=0) for p in own])
+        indexes.append(BenchmarkIndex(vocabulary, weights, projection, own, np.array(items)[place], vectors))
+    return indexes
 
 
 def benchmark_indexes(documents: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
-    """An index for each block of at most about ``BLOCK_ITEMS`` benchmark texts, which bounds what is broadcast.
+    """The indexes of each block of about ``BLOCK_CHARS`` characters of benchmark texts, which bounds what is broadcast.
 
     ``benchmark`` has an integer ``item_id`` and ``text``; nulls and texts under
     five words are left out, and repeated rows count once.  Word weights come
     from all ``documents``.
     """
     items = benchmark.select("item_id", "text").dropna().distinct()
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     for k in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        index = build_index(documents, table)
-        if index is not None:
-            yield documents.sparkSession.sparkContext.broadcast(index)
+        indexes = build_indexes(documents, table)
+        if indexes:
+            yield documents.sparkSession.sparkContext.broadcast(indexes)
 
 
-def benchmark_items(text: Column, index: Broadcast, least_cosine: float = 0.5, least_cover: float = 0.3,
+def benchmark_items(text: Column, indexes: Broadcast, least_cosine: float = 0.5, least_cover: float = 0.3,
                     least_common: float = 0.6, least_telling: float = 0.5) -> Column:
-    """The benchmark texts of one index inside each text: an array of ``item_id`` and ``common``.
+    """The benchmark texts of one block inside each text: an array of ``item_id`` and ``common``.
 
     ``common`` is the share of the benchmark passage's words that stand in the
     text in the same order; at least ``least_common`` of them have to, and
@@ -220,20 +240,21 @@ def benchmark_items(text: Column, index: Broadcast, least_cosine: float = 0.5, l
     """
     @F.arrow_udf("array<struct<item_id:long,common:double>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: BenchmarkIndex = index.value
+        block: list[BenchmarkIndex] = indexes.value
         for column in batches:
             out: list[dict[int, float]] = [{} for _ in range(len(column))]
             for chunk in text_chunks(column):
                 hashes, offsets = _word_hashes(chunk)
-                numbers = known.vocabulary.numbers(hashes)
-                for row, start, end, k in known.candidates(numbers, offsets, least_cosine, least_cover):
-                    passage, words = known.passages[k], numbers[start:end]
-                    common = common_subsequence(passage, words) / len(passage)
-                    weights = known.weights[passage]
-                    telling = passage[weights >= np.quantile(weights, 0.75)]
-                    if common >= least_common and np.isin(telling, words).mean() >= least_telling:
-                        best, item = out[chunk.first_row + row], int(known.items[k])
-                        best[item] = max(common, best.get(item, 0))
+                for known in block:
+                    numbers = known.vocabulary.numbers(hashes)
+                    for row, start, end, k in known.candidates(numbers, offsets, least_cosine, least_cover):
+                        passage, words = known.passages[k], numbers[start:end]
+                        common = common_subsequence(passage, words) / len(passage)
+                        weights = known.weights[passage]
+                        telling = passage[weights >= np.quantile(weights, 0.75)]
+                        if common >= least_common and np.isin(telling, words).mean() >= least_telling:
+                            best, item = out[chunk.first_row + row], int(known.items[k])
+                            best[item] = max(common, best.get(item, 0))
             yield pa.array([[{"item_id": i, "common": c} for i, c in sorted(x.items())] for x in out],
                            pa.list_(pa.struct([("item_id", pa.int64()), ("common", pa.float64())])))
 
@@ -247,8 +268,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     leaks = documents.where("false").select("doc_id", F.lit(None).cast("long").alias("item_id"),
                                             F.lit(None).cast("double").alias("common"))
-    for index in benchmark_indexes(documents, benchmark):
-        found = documents.select("doc_id", F.explode(benchmark_items(F.col("text"), index)).alias("found"))
+    for indexes in benchmark_indexes(documents, benchmark):
+        found = documents.select("doc_id", F.explode(benchmark_items(F.col("text"), indexes)).alias("found"))
         leaks = leaks.union(found.select("doc_id", "found.item_id", "found.common"))
     return leaks
 
@@ -256,6 +277,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` without any benchmark text inside."""
     mark = free_name(documents, "found")
-    for index in benchmark_indexes(documents, benchmark):
-        documents = documents.withColumn(mark, benchmark_items(F.col("text"), index)).where(F.size(mark) == 0).drop(mark)
+    for indexes in benchmark_indexes(documents, benchmark):
+        documents = documents.withColumn(mark, benchmark_items(F.col("text"), indexes)).where(F.size(mark) == 0).drop(mark)
     return documents

@@ -127,13 +127,7 @@ def repetition_measures(text: Column, least_words: int = 3) -> Column:
     return measure.asNondeterministic()(text)  # keeps the optimizer from computing it twice
 
 
-def passes_repetition(measures: Column, max_covered: float = 0.5, max_repeat_words: int = 100,
-                      short_words: int = 50) -> Column:
-    """Verdict: repeats cover at most a share of the words and none is too long.
-
-    Texts of up to ``short_words`` words are judged by their longest repeat
-    alone, since a few common phrases already cover much of them.
-    """
-    few = measures["n_words"] <= short_words
+def passes_repetition(measures: Column, max_covered: float = 0.5, max_repeat_words: int = 100) -> Column:
+    """Verdict: repeats cover at most a share of the words and none is too long."""
     share = measures["n_covered_words"] <= max_covered * measures["n_words"]
-    return (few | share) & (measures["longest_repeat"] <= max_repeat_words)
+    return share & (measures["longest_repeat"] <= max_repeat_words)

@@ -54,43 +54,68 @@ def personal_data(text: Column) -> Column:
         matches(text, "phone", PHONE, lambda v: F.length(_digits(v)).between(8, 15), hint=text.contains("+")))
 
 
+def _term_hashes(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda t: F.xxhash64(F.lower(t))))
+
+
 def disclosing_terms(found: DataFrame, documents: DataFrame, near_chars: int, min_documents: int,
                      generalise_from: float, remove_from: float) -> DataFrame:
-    """``row`` and ``terms``, spans of kind ``general`` or ``removed``, from ``row, text, spans`` rows with spans.
+    """``term``, the hash of a lower-cased term, and ``kind``, ``general`` or ``removed``, from ``row, text, spans`` rows with spans.
 
     Counts are numbers of documents.  A term needs ``min_documents`` documents
     in which it stands near the value.
     """
     values = found.select("row", "text", F.explode("spans").alias("span"), "spans")
-    low = F.greatest(F.lit(0), F.col("span.start") - near_chars)
+    # One character more on each side shows which words the context cuts short.
+    low = F.greatest(F.lit(0), F.col("span.start") - near_chars - 1)
     context = values.select(
-        "row", "spans", F.col("span.value").alias("value"), low.alias("low"),
-        F.expr(f"substring(text, greatest(0, span.start - {near_chars}) + 1, "
-               f"span.end + {near_chars} - greatest(0, span.start - {near_chars}))").alias("near"))
-    terms = (context.select("row", "spans", "value", "low", F.explode(matches(F.col("near"), "term", TERM)).alias("t"))
-             .select("row", "spans", "value", (F.col("low") + F.col("t.start")).alias("start"),
+        "row", "spans", "span", low.alias("low"),
+        F.substring("text", low + 1, F.col("span.end") + near_chars + 1 - low).alias("near"))
+    terms = (context.select("row", "spans", "span", "low", F.explode(matches(F.col("near"), "term", TERM)).alias("t"))
+             .select("row", "spans", "span", (F.col("low") + F.col("t.start")).alias("start"),
                      (F.col("low") + F.col("t.end")).alias("end"), F.xxhash64(F.lower("t.value")).alias("term"))
+             .where((F.col("start") >= F.col("span.start") - near_chars) & (F.col("end") <= F.col("span.end") + near_chars))
              .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])))
-             .drop("spans"))
+             .select("row", F.col("span.value").alias("value"), "term"))
     terms = written(terms, "sanitisation")
     together = (terms.groupBy("value", "term").agg(F.count_distinct("row").alias("both"))
                 .where(F.col("both") >= min_documents))
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"), lambda w: F.xxhash64(w)))
     # Counted for all terms before the join: one row for each term and task crosses the network.
-    overall = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    overall = documents.select(F.explode(_term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     with_value = terms.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
     total = documents.agg(F.count("*").alias("total"))
     information = F.log(F.col("total") / F.col("with_value"))
-    # A context may cut a word short, so a term can look more frequent near the value than it is.
-    mutual = F.log(F.least(F.lit(1.0), F.col("both") / F.col("with_term")) * F.col("total") / F.col("with_value"))
+    mutual = F.log(F.col("both") / F.col("with_term") * F.col("total") / F.col("with_value"))
     rated = (together.join(overall, "term").join(with_value, "value").join(F.broadcast(total))  # one row
-             .where(information > 0).select("value", "term", (mutual / information).alias("disclosure"))
+             .where(information > 0).select("term", (mutual / information).alias("disclosure"))
              .where(F.col("disclosure") >= generalise_from))
     kind = F.when(F.max("disclosure") >= remove_from, "removed").otherwise("general")
-    spans = (terms.join(rated, ["value", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind")))
-    return spans.groupBy("row").agg(F.array_sort(F.collect_list(
-        F.struct("kind", F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-                 F.lit(None).cast("string").alias("value")))).cast(f"array<{SPAN}>").alias("terms"))
+    return rated.groupBy("term").agg(kind.alias("kind"))
+
+
+def _marked(text: Column, kinds: Column) -> Column:
+    """Spans of all terms of ``text`` whose hash is in the map ``kinds``."""
+    def step(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        kind = F.element_at(kinds, F.xxhash64(F.lower(pair["value"])))
+        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), F.lit(None).cast("string").alias("value"))
+        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"])
+                        .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+
+    values = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+    gaps = F.slice(F.split(text, TERM, -1), F.lit(1), F.size(values))
+    return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")),
+                       F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), step)["spans"]
+
+
+def marked_terms(documents: DataFrame, rated: DataFrame) -> DataFrame:
+    """``row`` and ``terms``, spans of every occurrence of a ``rated`` term, for each of ``row, text`` that has one."""
+    held = (documents.select("row", F.explode(_term_hashes(F.col("text"))).alias("term")).join(rated, "term").distinct()
+            .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")))
+    # Written first, so that its size is known and texts need not be shuffled to meet a small table.
+    return (documents.join(written(held, "sanitisation"), "row")
+            .select("row", _marked(F.col("text"), F.col("kinds")).alias("terms")).dropDuplicates(["row"]))
 
 
 def personal_spans(documents: DataFrame, near_chars: int = 60, min_documents: int = 3,
@@ -98,17 +123,23 @@ def personal_spans(documents: DataFrame, near_chars: int = 60, min_documents: in
     """``doc_id``, ``row``, ``spans`` of personal data and ``terms`` that disclose it, for each document.
 
     ``row`` is the hash of id and text; equal rows count once in the corpus
-    statistics.  Terms are looked for within ``near_chars`` characters of a
-    value.  A null text has no spans.
+    statistics.  Whether a term discloses a value is judged within
+    ``near_chars`` characters of it; a term that does is marked wherever it
+    stands, also in documents without the value.  A null text has no spans.
     """
     row = F.xxhash64("doc_id", "text")
     texts = documents.select("doc_id", row.alias("row"), "text")
     base = written(texts.withColumn("spans", personal_data(F.col("text")))
                    .select("doc_id", "row", F.when(F.size("spans") > 0, F.col("text")).alias("text"), "spans"), "sanitisation")
     found = base.where("text is not null").dropDuplicates(["row"])
-    terms = disclosing_terms(found, texts.where("text is not null"), near_chars, min_documents, generalise_from, remove_from)
-    return (base.select("doc_id", "row", "spans").join(terms, "row", "left")
-            .select("doc_id", "row", "spans", F.coalesce("terms", no_spans()).alias("terms")))
+    texts = texts.where("text is not null").select("row", "text")
+    rated = written(disclosing_terms(found, texts, near_chars, min_documents, generalise_from, remove_from), "sanitisation")
+
+    def is_apart(term: Column) -> Column:
+        return ~F.exists("spans", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+
+    return (base.select("doc_id", "row", "spans").join(marked_terms(texts, rated), "row", "left")
+            .select("doc_id", "row", "spans", F.filter(F.coalesce("terms", no_spans()), is_apart).alias("terms")))
 
 
 def sanitised(documents: DataFrame, **settings: float) -> DataFrame:

@@ -21,13 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.withColumn(score, toxicity.toxicity_score(F.col("text"), model)).where(F.col(score) < 0.5).drop(score)
 
 
-def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that ten or more of them share, but for the first occurrence of each line.
+def without_repeated_lines(docs: DataFrame, min_documents: int, least_words: int = 1) -> DataFrame:
+    """Documents without lines that ``min_documents`` of them share, but for the first occurrence of each line.
 
-    A document of which nothing but blank lines is left goes; one that had no text before stays.
+    Only lines of ``least_words`` words or more count.  A document of which
+    nothing but blank lines is left goes; one that had no text before stays.
     """
-    small_batches(spark)
-    kept = line_dedup.without_common_lines(docs, min_documents=10, keep_first=True)
+    kept = line_dedup.without_common_lines(docs, min_documents, keep_first=True, least_words=least_words)
     result = kept[kept.columns[-1]]
     has_rest = (result["n_dropped"] == 0) | result["text"].rlike(r"[^\x20\x09-\x0D]")
     text = F.when(F.col("text").isNotNull(), result["text"])
@@ -35,10 +35,22 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.where(has_rest).withColumns(columns).select(*docs.columns)
 
 
+def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without lines that ten or more of them share, but for the first occurrence of each line."""
+    small_batches(spark)
+    return without_repeated_lines(docs, min_documents=10)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are at least 80 % alike."""
+    """One document of each group whose five-word shingles are at least 80 % alike, and each long line once.
+
+    Lines of 50 words or more go from the second document on.  That comes after
+    the groups: a copy that had lost its long lines would no longer be known as
+    one, and its short lines would stay.
+    """
     small_batches(spark)
-    return near_duplicates.one_of_each(docs)
+    one_each = written(near_duplicates.one_of_each(docs), "pipeline_near_duplicates")
+    return without_repeated_lines(one_each, min_documents=2, least_words=50)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

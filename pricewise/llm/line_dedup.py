@@ -24,24 +24,24 @@ from pricewise.llm.text_batches import LOWER_CODES, SpanHasher, text_chunks
 _FREQUENT, _OPEN, _MARK = 1, 2, 3
 
 
-def line_keys(text: Column) -> Column:
-    """A hash for each line without outer white space and with A-Z lower-cased; null for a blank line."""
+def line_keys(text: Column, least_words: int = 1) -> Column:
+    """A hash for each line without outer white space and with A-Z lower-cased; null for one of fewer words."""
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            values, blanks, counts = [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(1, np.int64)]
+            values, skipped, counts = [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(1, np.int64)]
             for chunk in text_chunks(column):
                 starts, ends, _ = chunk.words()
                 line_starts, line_ends, offsets = chunk.lines()
                 first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
-                full = last > first
+                full = last - first >= least_words
                 hashes = np.zeros(len(full), np.uint64)
                 hashes[full] = SpanHasher(chunk.data, LOWER_CODES)(starts[first[full]], ends[last[full] - 1])
                 values.append(hashes.view(np.int64))
-                blanks.append(~full)
+                skipped.append(~full)
                 counts.append(np.diff(offsets))
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
-                                           pa.array(np.concatenate(values), mask=np.concatenate(blanks)))
+                                           pa.array(np.concatenate(values), mask=np.concatenate(skipped)))
 
     return keys.asNondeterministic()(text)  # keeps the optimizer from computing it twice
 
@@ -87,17 +87,18 @@ def row_key(documents: DataFrame) -> Column:
     return F.xxhash64(documents["doc_id"], documents["text"])
 
 
-def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
+                      least_words: int = 1) -> DataFrame:
     """``row`` and ``keep``, a compressed bitmap of its lines, for each document that loses lines.
 
     A line found in at least ``min_documents`` documents is dropped wherever it
     stands; with ``keep_first`` its first occurrence by ``doc_id`` and position
     stays.  Lines compare without outer white space and with A-Z lower-cased;
-    blank lines are always kept.  Repeated rows with one id and text are one
+    blank lines and those under ``least_words`` words are always kept.  Repeated rows with one id and text are one
     document.  ``row_key`` gives the ``row`` of a document.
     """
     lines = written(
-        documents.select(row_key(documents).alias("row"), "doc_id", line_keys(F.col("text")).alias("keys"))
+        documents.select(row_key(documents).alias("row"), "doc_id", line_keys(F.col("text"), least_words).alias("keys"))
         .select("row", "doc_id", F.posexplode("keys").alias("line", "key")).where("key is not null")
         .select("key", "doc_id", "row", "line"), "line_dedup")
     ordered = ["key", "doc_id", "row", "line"]
@@ -152,7 +153,8 @@ def keep_lines(text: Column, keep: Column) -> Column:
     return kept.asNondeterministic()(text, keep)  # keeps the optimizer from computing it twice
 
 
-def without_common_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def without_common_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
+                         least_words: int = 1) -> DataFrame:
     """``documents`` with a column ``kept`` of ``text``, ``n_lines`` and ``n_dropped``.
 
     See ``line_keep_bitmaps`` for which lines go.  If the name is taken, the
@@ -160,7 +162,7 @@ def without_common_lines(documents: DataFrame, min_documents: int = 10, keep_fir
     """
     mark = free_name(documents, "row")
     # Written first, so that no task needs one Python worker to pack bitmaps and another to apply them.
-    bitmaps = written(line_keep_bitmaps(documents, min_documents, keep_first), "line_dedup").withColumnRenamed("row", mark)
+    bitmaps = written(line_keep_bitmaps(documents, min_documents, keep_first, least_words), "line_dedup").withColumnRenamed("row", mark)
     joined = documents.withColumn(mark, row_key(documents)).join(bitmaps.withColumnRenamed("keep", f"{mark}keep"), mark, "left")
     return joined.select(*(documents[c] for c in documents.columns),
                          keep_lines(documents["text"], F.col(f"{mark}keep")).alias(free_name(documents, "kept")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm import (credentials, decontamination, language_id, line_dedup, near_duplicates, repetition,
-                           sanitisation, token_counts, toxicity)
+                           sanitisation, token_counts, toxicity, vector_duplicates)
 from pricewise.llm.byte_bpe import ByteBpe
 from pricewise.llm.frames import fold_of, read_table
 from pricewise.llm.spans import count_kind, describe
@@ -91,3 +91,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", held_out.alias("held_out"),
                              language_id.identify_language(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of the embeddings of one label whose cosine is 0.98 or more."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.98)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.frames import free_name, written
+from pricewise.llm.frames import free_name, likely_in, written
 from pricewise.llm.text_batches import LOWER_CODES, SpanHasher, text_chunks
 
 _FREQUENT, _OPEN, _MARK = 1, 2, 3
@@ -162,7 +162,12 @@ def without_common_lines(documents: DataFrame, min_documents: int = 10, keep_fir
     """
     mark = free_name(documents, "row")
     # Written first, so that no task needs one Python worker to pack bitmaps and another to apply them.
-    bitmaps = written(line_keep_bitmaps(documents, min_documents, keep_first, least_words), "line_dedup").withColumnRenamed("row", mark)
-    joined = documents.withColumn(mark, row_key(documents)).join(bitmaps.withColumnRenamed("keep", f"{mark}keep"), mark, "left")
-    return joined.select(*(documents[c] for c in documents.columns),
-                         keep_lines(documents["text"], F.col(f"{mark}keep")).alias(free_name(documents, "kept")))
+    bitmaps = (written(line_keep_bitmaps(documents, min_documents, keep_first, least_words), "line_dedup")
+               .withColumnsRenamed({"row": mark, "keep": f"{mark}keep"}))
+    marked = documents.withColumn(mark, row_key(documents))
+    # Only texts that lose lines cross the network; the others stay where they are.
+    loses = likely_in(F.col(mark), bitmaps.select(mark))
+    # The hint keeps the cost in proportion to the input, where small bitmaps would be broadcast and larger ones not.
+    changed = marked.where(loses).join(bitmaps.hint("merge"), mark, "left").select(*marked.columns, f"{mark}keep")
+    joined = changed.union(marked.where(~loses).withColumn(f"{mark}keep", F.lit(None).cast("binary")))
+    return joined.select(*documents.columns, keep_lines(F.col("text"), F.col(f"{mark}keep")).alias(free_name(documents, "kept")))

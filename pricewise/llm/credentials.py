@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.frames import written
-from pricewise.llm.spans import SPAN, matches, no_spans
+from pricewise.llm.spans import SPAN, in_order, matches, no_spans
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -37,13 +37,6 @@ def strong_secrets(text: Column) -> Column:
     return in_order(found, KINDS)
 
 
-def in_order(spans: Column, kinds: tuple[str, ...]) -> Column:
-    """Spans by start, then by the place of their kind in ``kinds``."""
-    keyed = F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("place"), s.alias("span")))
-    return F.transform(F.array_sort(keyed), lambda k: k["span"])
-
-
 def linked_parts(parts: DataFrame, within: int) -> DataFrame:
     """``row`` and ``linked`` spans: weak ``part`` spans with a complementary one at most ``within`` characters away.
 

@@ -9,7 +9,7 @@ from pricewise.llm import (credentials, decontamination, language_id, line_dedup
                            sanitisation, token_counts, toxicity, vector_duplicates)
 from pricewise.llm.byte_bpe import ByteBpe
 from pricewise.llm.frames import fold_of, read_table
-from pricewise.llm.spans import count_kind, describe
+from pricewise.llm.spans import count_kind, describe, in_order
 
 TOXICITY_FOLDS, LANGUAGE_FOLDS = 5, 3
 
@@ -51,7 +51,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = sanitisation.personal_spans(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *(count_kind(F.col("spans"), k).alias(f"n_{k}") for k in sanitisation.KINDS),
                         F.sha2(describe(F.col("spans")), 256).alias("base_sha256"),
-                        describe(F.concat("spans", "terms")).alias("spans"))
+                        describe(in_order(F.concat("spans", "terms"), sanitisation.KINDS + sanitisation.TERM_KINDS, by_kind=True))
+                        .alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = (*credentials.KINDS, "identifier", "random", "endpoint")
     return found.select("doc_id", *(count_kind(F.col("spans"), k).alias(f"n_{k}") for k in credentials.KINDS),
                         F.sha2(describe(F.col("spans")), 256).alias("base_sha256"),
-                        describe(credentials.in_order(F.concat("spans", "linked"), kinds)).alias("spans"))
+                        describe(in_order(F.concat("spans", "linked"), kinds)).alias("spans"))
 
 
 def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

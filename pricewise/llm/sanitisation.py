@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.frames import free_name, written
-from pricewise.llm.spans import SPAN, matches, no_spans, replaced
+from pricewise.llm.spans import matches, no_spans, placed, replaced
 
 KINDS = ("email", "ip", "card", "phone")
+TERM_KINDS = ("general", "removed")
 
 # Possessive repeats and the conditions on what stands before a match change no
 # result; they keep the search linear in the length of long runs.
@@ -95,18 +96,10 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, near_chars: int, mi
 
 def _marked(text: Column, kinds: Column) -> Column:
     """Spans of all terms of ``text`` whose hash is in the map ``kinds``."""
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        kind = F.element_at(kinds, F.xxhash64(F.lower(pair["value"])))
-        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), F.lit(None).cast("string").alias("value"))
-        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"])
-                        .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
-
-    values = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
-    gaps = F.slice(F.split(text, TERM, -1), F.lit(1), F.size(values))
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")),
-                       F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), step)["spans"]
+    spans = F.transform(placed(text, TERM), lambda m: F.struct(
+        F.element_at(kinds, F.xxhash64(F.lower(m["value"]))).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+        F.lit(None).cast("string").alias("value")))
+    return F.filter(spans, lambda span: span["kind"].isNotNull())
 
 
 def marked_terms(documents: DataFrame, rated: DataFrame) -> DataFrame:

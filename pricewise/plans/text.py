@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.functions.text import normalize_text
+from pricewise.models.sequences import SequenceEncoder, SequenceEncoderModel
+from pricewise.operators.splitting import TRAIN, with_split
 from pricewise.operators.text import (encode_sequences, keep_rank_band, lemmatize,
                                       remove_stopwords, vocabulary)
 from pricewise.session import cut_lineage, run_dir
@@ -109,26 +111,26 @@ def cleaned_descriptions(spark: SparkSession, tables_dir: str, low: int = 100,
     materialised once (a reliable checkpoint) instead of being computed twice.
     """
     lem = cut_lineage(lemmatized_frame(spark, tables_dir))
-    vocab = vocabulary(lem, "text", KEYS, FIRST_ORDER, top=high)
+    vocab = vocabulary(lem, "text", FIRST_ORDER, top=high)
     return keep_rank_band(lem, "text", vocab, low, high)
 
 
 def description_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every description token with its count and frequency rank."""
-    return vocabulary(_descriptions(spark, tables_dir), "description", KEYS, FIRST_ORDER)
+    return vocabulary(_descriptions(spark, tables_dir), "description", FIRST_ORDER)
 
 
 _TOKEN_FILTERS_SQL = "'!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~' || chr(9) || chr(10)"
 
 
-def _tokens_cte(source: str, text: str) -> str:
+def _tokens_cte(source: str, text: str, n: str = "") -> str:
     return f"""
-tk AS (SELECT sell_id, sample, unnest(generate_series(1, len(a))) AS pos, unnest(a) AS token
+tk{n} AS (SELECT sell_id, sample, unnest(generate_series(1, len(a))) AS pos, unnest(a) AS token
        FROM (SELECT sell_id, sample, list_filter(string_split(translate(lower(coalesce({text}, '')),
                {_TOKEN_FILTERS_SQL}, repeat(' ', 34)), ' '), lambda x: x <> '') AS a FROM {source})),
-vc AS (SELECT token, count(*) AS count, min((sample, sell_id, pos)) AS first FROM tk GROUP BY token),
-vr AS (SELECT token, count, CAST(row_number() OVER (ORDER BY count DESC, first) AS INTEGER) AS rank
-       FROM vc)
+vc{n} AS (SELECT token, count(*) AS count, min((sample, sell_id, pos)) AS first FROM tk{n} GROUP BY token),
+vr{n} AS (SELECT token, count, CAST(row_number() OVER (ORDER BY count DESC, first) AS INTEGER) AS rank
+       FROM vc{n})
 """
 
 
@@ -150,13 +152,28 @@ def description_sequences(spark: SparkSession, tables_dir: str, length: int = 25
     folder (or ``vocab_dir``); the sequences use the written table.
     """
     docs = _descriptions(spark, tables_dir)
-    vocab = vocabulary(docs, "description", KEYS, FIRST_ORDER)
+    vocab = vocabulary(docs, "description", FIRST_ORDER)
     path = vocab_dir or run_dir(spark, "description_vocabulary")
     vocab.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     return encode_sequences(docs, "description", written, length, max_rank)
 
 
+def cleaned_description_sequences(spark: SparkSession, tables_dir: str, seed: int = 42, fraction: float = 0.13,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Each cleaned description as word ranks, ranked on the training listings only.
+
+    The fitted encoder, with its ``vocabulary/`` table, is saved below
+    ``out_dir`` or the shared folder and read back, as a later run would, so a
+    description of the holdout or the test side changes no other sequence.
+    """
+    docs = cut_lineage(lemmatized_frame(spark, tables_dir))  # fitted and encoded from the same texts
+    train = with_split(docs, seed=seed, fraction=fraction).where(F.col("split") == TRAIN)
+    path = out_dir or run_dir(spark, "sequence_encoder")
+    SequenceEncoder(inputCol="text", outputCol="token_ids").fit(train).write().overwrite().save(path)
+    return SequenceEncoderModel.load(path).transform(docs).select(*KEYS, "token_ids")
+
+
 CLEANED_DESCRIPTIONS_SQL = "WITH " + _LEMMA_CTE + "," + _tokens_cte(
     "lm", "text") + r""",
 cw AS (SELECT sell_id, sample, unnest(generate_series(1, len(a))) AS pos, unnest(a) AS word
@@ -178,3 +195,20 @@ SELECT d.sell_id, d.sample,
   list_concat(list_transform(range(256), lambda x: 0), coalesce(sq.ids, []))[-256:] AS token_ids
 FROM d LEFT JOIN sq ON d.sell_id = sq.sell_id AND d.sample = sq.sample
 """
+
+_IS_TRAINING_SQL = "sample = 1 AND ('0x' || substr(md5('42:' || CAST(sell_id AS VARCHAR)), 1, 8))::BIGINT % 10000 >= 1300"
+
+CLEANED_DESCRIPTION_SEQUENCES_SQL = "WITH " + _LEMMA_CTE + f",lt AS (SELECT * FROM lm WHERE {_IS_TRAINING_SQL})," \
+    + _tokens_cte("lt", "text") + r""",
+cw AS (SELECT sell_id, sample, unnest(generate_series(1, len(a))) AS pos, unnest(a) AS word
+       FROM (SELECT sell_id, sample, string_split(text, ' ') AS a FROM lm WHERE text <> '')),
+ct AS (SELECT sell_id, sample, string_agg(word, ' ' ORDER BY pos) AS text FROM cw LEFT JOIN vr ON cw.word = vr.token
+       WHERE vr.rank IS NULL OR vr.rank BETWEEN 100 AND 5000 GROUP BY sell_id, sample)""" \
+    + f",cl AS (SELECT * FROM ct WHERE {_IS_TRAINING_SQL})," + _tokens_cte("cl", "text", "2") + "," \
+    + _tokens_cte("ct", "text", "3") + r""",
+sq AS (SELECT tk3.sell_id, tk3.sample, list(vr2.rank ORDER BY tk3.pos) AS ids
+       FROM tk3 JOIN vr2 ON tk3.token = vr2.token WHERE vr2.rank < 100000 GROUP BY tk3.sell_id, tk3.sample)
+SELECT lm.sell_id, lm.sample,
+  list_concat(list_transform(range(256), lambda x: 0), coalesce(sq.ids, []))[-256:] AS token_ids
+FROM lm LEFT JOIN sq ON lm.sell_id = sq.sell_id AND lm.sample = sq.sample
+"""

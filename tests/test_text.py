@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.text import normalize_text, pad_left, tokens
 from pricewise.operators.ranking import global_row_number
-from pricewise.operators.text import encode_sequences, keep_rank_band, lemmatize, remove_stopwords, vocabulary
+from pricewise.models.sequences import SequenceEncoder, SequenceEncoderModel
+from pricewise.operators.text import (encode_sequences, keep_rank_band, lemmatize, remove_stopwords, token_counts,
+                                      vocabulary)
 from pricewise.plans import text as X
 from tests.oracle import assert_matches_sql
 
@@ -14,6 +16,7 @@ ORACLE_CASES = [
     (X.description_vocabulary, X.DESCRIPTION_VOCABULARY_SQL),
     (X.cleaned_descriptions, X.CLEANED_DESCRIPTIONS_SQL),
     (X.description_sequences, X.DESCRIPTION_SEQUENCES_SQL),
+    (X.cleaned_description_sequences, X.CLEANED_DESCRIPTION_SEQUENCES_SQL),
 ]
 IDS = [q.__name__ for q, _ in ORACLE_CASES]
 
@@ -94,3 +97,23 @@ def test_words_without_a_rank_stay(spark):
     docs = spark.createDataFrame([(1, 0, "часто что-то редко")], "sell_id long, sample int, text string")
     vocab = spark.createDataFrame([("часто", 1), ("редко", 200)], "token string, rank int")
     assert keep_rank_band(docs, "text", vocab).first()["text"] == "что-то редко"
+
+
+def test_vocabulary_is_ranked_without_sorting_token_rows(spark):
+    docs = spark.createDataFrame([(-5, 1, "b a"), (3, 0, "a c"), (-(1 << 63), 1, "d")], "sell_id long, sample int, d string")
+    counts = token_counts(docs, "d", ["sample", "sell_id"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHash" not in plan
+    assert [r.token for r in vocabulary(docs, "d", ["sample", "sell_id"]).orderBy("rank").collect()] == ["a", "c", "d", "b"]
+
+
+def test_sequence_encoder_survives_saving_and_ignores_new_texts(spark, scratch):
+    schema = "id long, t string"
+    train = spark.createDataFrame([(1, "x y y z"), (2, "y x x_q w")], schema)
+    encoder = SequenceEncoder(inputCol="t", outputCol="codes", keyCols=["id"], lowRank=1, highRank=3, length=4)
+    encoder.fit(train).write().save(f"{scratch}/encoder")
+    model = SequenceEncoderModel.load(f"{scratch}/encoder")
+    new = spark.createDataFrame([(1, "y new x"), (2, None), (3, "new new new")], schema)
+    # Counts: x 3 (one of them in x_q), y 3; then z, first of the words seen once.
+    assert {r.id: r.codes for r in model.transform(new).collect()} == {1: [0, 0, 2, 1], 2: [0] * 4, 3: [0] * 4}
+    assert model.transform(new.limit(0)).count() == 0

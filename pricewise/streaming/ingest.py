@@ -25,13 +25,16 @@ from pricewise.sources.tables import (LISTING_SCHEMA, SAMPLE_TEST, SAMPLE_TRAIN,
 def arriving_listings(spark: SparkSession, train_dir: str, test_dir: str,
                       train_glob: str = "*.parquet", test_glob: str = "*.parquet",
                       files_per_batch: int | None = None) -> DataFrame:
-    """Both sides as one stream of tagged rows, read with the declared schema."""
+    """Both sides as one stream of tagged rows, read with the declared schema.
+
+    What a glob matches may be a file or a folder of part files.
+    """
 
     def side(path, glob, schema, sample):
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+        reader = spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return with_sample(reader.parquet(path), sample)
+        return with_sample(reader.parquet(f"{path}/{glob}"), sample)
 
     train = side(train_dir, train_glob, LISTING_SCHEMA, SAMPLE_TRAIN)
     test = side(test_dir, test_glob, UNLABELLED_SCHEMA, SAMPLE_TEST)

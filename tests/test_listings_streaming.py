@@ -81,3 +81,11 @@ def test_monitor_matches_batch_summary_with_late_rows(spark, sf001, scratch):
     norm = lambda df: sorted(tuple(None if v is None else (round(v, 9) if isinstance(v, float) else v)
                                    for v in r) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_ingest_reads_tables_stored_as_folders(spark, sf0001, scratch):
+    for name in ("train_listings", "test_listings"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/in/{name}.parquet")
+    streamed = S.streaming_listing_ingest(spark, scratch + "/in", work_dir=scratch + "/ingest")
+    batch = L.load_listings(spark, sf0001, out_dir=scratch + "/batch").select(*S.INGEST_COLUMNS)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

@@ -87,10 +87,11 @@ def run_summaries(logs: DataFrame, patience: int = 85) -> DataFrame:
 def start_monitor(spark: SparkSession, logs_dir: str, updates_dir: str, checkpoint_dir: str,
                   glob: str = "*.parquet", patience: int = 85, files_per_batch: int | None = None,
                   available_now: bool = True):
-    reader = spark.readStream.schema(HISTORY_SCHEMA).option("pathGlobFilter", glob)
+    """Start the monitor over the files of ``logs_dir``, or folders of part files, whose name fits ``glob``."""
+    reader = spark.readStream.schema(HISTORY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    summaries = run_summaries(reader.parquet(logs_dir), patience)
+    summaries = run_summaries(reader.parquet(f"{logs_dir}/{glob}"), patience)
 
     def write_batch(batch: DataFrame, batch_id: int):
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \

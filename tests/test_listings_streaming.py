@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pricewise.plans import listings as L
 from pricewise.plans import streaming as S
-from pricewise.plans.training import training_curve_summary
+from pricewise.plans.training import TRAINING_CURVE_SUMMARY_SQL, training_curve_summary
 from pricewise.streaming.ingest import run_ingest
 from pricewise.streaming.monitor import run_monitor
 from tests.oracle import assert_matches_sql
@@ -89,3 +89,9 @@ def test_ingest_reads_tables_stored_as_folders(spark, sf0001, scratch):
     streamed = S.streaming_listing_ingest(spark, scratch + "/in", work_dir=scratch + "/ingest")
     batch = L.load_listings(spark, sf0001, out_dir=scratch + "/batch").select(*S.INGEST_COLUMNS)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_monitor_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/training_history.parquet").repartition(2).write.parquet(f"{scratch}/in/training_history.parquet")
+    followed = S.streaming_training_monitor(spark, scratch + "/in", work_dir=scratch + "/monitor")
+    assert_matches_sql(followed, sf0001, TRAINING_CURVE_SUMMARY_SQL)

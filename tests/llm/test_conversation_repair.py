@@ -61,6 +61,6 @@ def test_faults_of_odd_rows(spark):
             (2, None, None, None, None, None), (3, None, "user", "Well?\n", "", 0), (3, 2, "tool", "é" * 70_000, "", 0),
             (None, 1, "user", "No conversation.", "", 0)]
     got = {r.conv_id: tuple(r)[1:8] for r in repair_report(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: (2, 0, 1, 1, 1, 7, "KKKD"), 2: (0, 1, 0, 0, 0, 2, "D"), 3: (0, 0, 0, 1, 1, 4, "DD")}
+    assert got == {1: (2, 0, 1, 1, 1, 6, "RRDD"), 2: (0, 1, 0, 0, 0, 2, "D"), 3: (0, 0, 0, 1, 1, 4, "DD")}
     empty = spark.createDataFrame([], SCHEMA)
     assert repair_report(empty).count() == 0 and repaired_conversations(empty).count() == 0

@@ -16,7 +16,7 @@ from pricewise.llm.frames import free_name, read_table, small_batches, written
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones does not find toxic."""
-    model = toxicity.sample_toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, tables_dir, "labels"))
     score = free_name(docs, "score")
     return docs.withColumn(score, toxicity.toxicity_score(F.col("text"), model)).where(F.col(score) < 0.5).drop(score)
 

@@ -18,7 +18,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; labels of one fold in five are held out of the fit."""
     documents = read_table(spark, tables_dir, "documents")
     learn = read_table(spark, tables_dir, "labels").where(fold_of(F.col("doc_id"), TOXICITY_FOLDS) != 0)
-    model = toxicity.sample_toxicity_model(documents, learn)
+    model = toxicity.fit_toxicity_model(documents, learn)
     return (documents.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("score"))
             .select("doc_id", (fold_of(F.col("doc_id"), TOXICITY_FOLDS) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
